@@ -21,6 +21,9 @@ from matchday.sources import fs
 
 _VERSION = re.compile(r"^v(\d{10})$")
 
+# Version folders written by this process; only these are ever removed.
+_WRITTEN_HERE: set[str] = set()
+
 
 class TableNotFound(LookupError):
     pass
@@ -77,9 +80,10 @@ def publish(
 ) -> str:
     """Write ``df`` as a new version of table ``name`` and make it current atomically.
 
-    Returns the version path. Older committed versions beyond ``keep_versions``
-    and abandoned uncommitted ones that this library wrote are removed after
-    the new version is committed.
+    Returns the version path. Readers switch to the new version only once it
+    is fully committed. Superseded versions are removed only if this process
+    wrote them, keeping the newest ``keep_versions``; folders left by other
+    runs are never touched.
     """
     spark = df.sparkSession
     table_path = f"{root}/{name}"
@@ -90,9 +94,10 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    committed = [p for _, p, ok in existing if ok]
-    stale = committed[: max(0, len(committed) - (keep_versions - 1))]
-    for _, p, ok in existing:
-        if not ok or p in stale:
+    _WRITTEN_HERE.add(target)
+    committed = [p for _, p, ok in existing if ok] + [target]
+    for p in committed[: max(0, len(committed) - keep_versions)]:
+        if p in _WRITTEN_HERE:
             fs.delete_own(spark, p)
+            _WRITTEN_HERE.discard(p)
     return target
