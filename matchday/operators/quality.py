@@ -77,6 +77,25 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column
     return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("failures"))
 
 
+def orphan_counts(children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, parent_column: str) -> DataFrame:
+    """``orphan_count`` for several children of one parent in one pass: label, failures.
+
+    Children's keys are tagged with their label and reduced to (label, key,
+    rows) together, then anti-joined with the parent keys once, so checks
+    sharing a parent share one shuffle. Every label gets a row, 0 when clean.
+    """
+    tagged = union_all([
+        df.where(F.col(col).isNotNull()).select(F.lit(label).alias("label"), F.col(col).alias("__k"))
+        for label, df, col in children
+    ])
+    keys = tagged.groupBy("label", "__k").agg(F.count(F.lit(1)).alias("__n"))
+    parents = parent.select(F.col(parent_column).alias("__k")).where(F.col("__k").isNotNull())
+    missing = keys.join(parents, "__k", "left_anti").groupBy("label").agg(F.sum("__n").alias("failures"))
+    labels = parent.sparkSession.createDataFrame([(label,) for label, _, _ in children], "label string")
+    return labels.join(missing, "label", "left").select(
+        "label", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
+
+
 def negative_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Rows where any of the columns is below zero; NULL does not fail."""
     cond = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in columns])

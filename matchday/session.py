@@ -46,3 +46,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the scratch root for one job run."""
     return f"{scratch_root(spark)}/matchday-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet into a fresh workspace folder and return a scan of it.
+
+    Cuts lineage for results that several later jobs read; unlike
+    ``DataFrame.checkpoint`` the input is computed only once, and the copy
+    lives in the shared checkpoint folder, so it survives losing executors.
+    """
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
