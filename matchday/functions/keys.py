@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands in for a NULL field before hashing, so that ('a', NULL) and
-# (NULL, 'a') hash differently. It must stay exactly this string for keys to
-# match those produced by the warehouse models this library replaces.
+# (NULL, 'a') hash differently. It must stay exactly this string: published
+# keys depend on it.
 KEY_NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 

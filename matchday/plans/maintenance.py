@@ -15,7 +15,7 @@ def copy_raw_tables(spark: SparkSession, base_dir: str, target_root: str | None
     return copy_tables(spark, read_raw_tables(spark, base_dir), target_root)
 
 
-# Reference SQL: each copy holds exactly its source's rows.
+# Stated in plain SQL for the tests: each copy holds exactly its source's rows.
 COPY_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS copy_rows FROM {t}" for t in RAW_TABLES
 )
