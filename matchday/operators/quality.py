@@ -90,10 +90,9 @@ def orphan_counts(children: Sequence[tuple[str, DataFrame, str]], parent: DataFr
     ])
     keys = tagged.groupBy("label", "__k").agg(F.count(F.lit(1)).alias("__n"))
     parents = parent.select(F.col(parent_column).alias("__k")).where(F.col("__k").isNotNull())
-    missing = keys.join(parents, "__k", "left_anti").groupBy("label").agg(F.sum("__n").alias("failures"))
-    labels = parent.sparkSession.createDataFrame([(label,) for label, _, _ in children], "label string")
-    return labels.join(missing, "label", "left").select(
-        "label", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
+    missing = keys.join(parents, "__k", "left_anti").select("label", F.col("__n").cast("bigint").alias("failures"))
+    zeros = parent.sparkSession.createDataFrame([(label, 0) for label, _, _ in children], "label string, failures bigint")
+    return zeros.unionByName(missing).groupBy("label").agg(F.sum("failures").cast("bigint").alias("failures"))
 
 
 def negative_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
