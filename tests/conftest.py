@@ -1,8 +1,6 @@
 import os
 import sys
 import tempfile
-from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -25,7 +23,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]")
         .appName("matchday-tests")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -47,32 +45,3 @@ def sf0001():
     return data_dir("sf0.001")
 
 
-def duck(base_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in RAW:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    return v
-
-
-def multiset(rows, cols):
-    return Counter(tuple(_norm(r[c]) for c in cols) for r in rows)
-
-
-def assert_same_as_sql(df, con, sql, cols=None):
-    cols = cols or df.columns
-    got = multiset([r.asDict() for r in df.collect()], cols)
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    want = multiset([dict(zip(names, r)) for r in res.fetchall()], cols)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
