@@ -4,36 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.schemas import RAW_SCHEMAS
+from matchday.schemas import RAW_SCHEMAS, struct
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
-# A table file at least this large that Spark can only split into fewer scan
-# tasks than there are cores (Parquet splits at row groups) is spread over
-# all cores after the scan. Inputs made of many files or row groups already
-# split naturally and are left alone.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def spread_if_unsplittable(df: DataFrame, path: str, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Round-robin repartition a large scan that yields fewer partitions than the cluster has cores."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-    return df.repartition(cores) if size >= min_bytes else df
-
-
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one raw table stored as ``<base_dir>/<name>.parquet``."""
+    """Scan one raw table stored as ``<base_dir>/<name>.parquet`` with its declared columns.
+
+    Giving the schema spares the driver from reading file footers to infer
+    it, and columns a landed file carries beyond the declared ones are ignored.
+    """
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name}")
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return spread_if_unsplittable(spark.read.parquet(path), path)
+    return spark.read.schema(struct(RAW_SCHEMAS[name])).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str, names: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
