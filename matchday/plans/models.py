@@ -15,6 +15,14 @@ from matchday.plans import intermediate, marts, staging
 from matchday.sources.raw import read_raw_tables
 
 
+# Models exposed as views: the staging and intermediate layers.
+VIEW_MODELS = (
+    "stg_players", "stg_clubs", "stg_competitions", "stg_games", "stg_appearances", "stg_transfers",
+    "stg_player_valuations", "int_players", "int_clubs", "int_competitions", "int_player_appearances",
+    "int_player_transfers",
+)
+
+
 class ModelSet:
     """Staging, intermediate and gold models over one set of raw tables."""
 
@@ -111,3 +119,12 @@ class ModelSet:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def register_views(self, names: tuple[str, ...] = VIEW_MODELS) -> None:
+        """Expose models as temporary views under their table names, recomputed on every read.
+
+        Lets analysts query the staging and intermediate layers with ``spark.sql``;
+        Catalyst inlines each view into the querying plan.
+        """
+        for name in names:
+            self.model(name).createOrReplaceTempView(name)
