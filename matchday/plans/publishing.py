@@ -2,22 +2,63 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchday.operators.contract import enforce_contract
-from matchday.schemas import DESCRIPTIONS, MODEL_CONTRACTS
+from matchday.schemas import DESCRIPTIONS, MODEL_CONTRACTS, struct
 from matchday.session import new_workspace
-from matchday.sources.tables import publish, read_table
+from matchday.sources import fs
+from matchday.sources.tables import current_version, publish, read_table
 
 
-def publish_model(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+# On-disk partitioning of published models. The enriched appearances are
+# partitioned by season so that season-filtered reads skip whole folders.
+PARTITIONING = {"int_player_appearances": ["season"]}
+
+
+# Models whose schema may grow: columns a merge adds are kept after the contracted ones.
+ADDITIVE_MODELS = {"int_player_appearances"}
+
+
+def publish_model(df: DataFrame, root: str, name: str) -> str:
     """Enforce the model's column contract, attach its descriptions and publish it atomically."""
-    checked = enforce_contract(name, df, MODEL_CONTRACTS[name])
-    return publish(checked, root, name, DESCRIPTIONS.get(name), partition_by=partition_by)
+    contract = MODEL_CONTRACTS[name]
+    names = {c for c, _ in contract}
+    extra = [c for c in df.columns if c not in names] if name in ADDITIVE_MODELS else []
+    checked = enforce_contract(name, df.drop(*extra), contract)
+    if extra:
+        checked = df.select(*checked.columns, *extra)
+    return publish(checked, root, name, DESCRIPTIONS.get(name), partition_by=PARTITIONING.get(name))
+
+
+def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a published model with its contracted columns first, in order and with their types.
+
+    Partition columns come back from folder names, so their declared type is restored.
+    """
+    contract = MODEL_CONTRACTS[name]
+    try:
+        df = read_table(spark, root, name)
+    except AnalysisException:
+        if _has_data(spark, root, name):
+            raise
+        # A partitioned version of an empty table holds no data files to take a schema from.
+        return spark.createDataFrame([], struct(contract))
+    names = [c for c, _ in contract]
+    typed = {c: t for c, t in contract}
+    cols = [F.col(c).cast(typed[c]).alias(c) if c in PARTITIONING.get(name, []) else F.col(c) for c in names]
+    return df.select(*cols, *[c for c in df.columns if c not in typed])
+
+
+def _has_data(spark: SparkSession, root: str, name: str) -> bool:
+    path = current_version(spark, root, name)
+    return path is not None and any(not f.name.startswith(("_", ".")) for f in fs.list_dir(spark, path))
 
 
 def publish_and_read(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Publish a model into ``root`` (a fresh workspace when None) and read the published table back."""
     root = root or new_workspace(spark, name)
     publish_model(df, root, name)
-    return read_table(spark, root, name)
+    return read_model(spark, root, name)
