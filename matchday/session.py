@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from matchday.sources import fs
+
 # Runtime SQL settings that make the plans robust at scale: adaptive execution
 # re-plans joins from real stage sizes, splits skewed join partitions (one
 # player can hold a large share of all appearances) and coalesces small
@@ -20,6 +22,9 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Workspaces made by this process; only these are ever removed.
+_WORKSPACES: list[str] = []
+
 
 def apply_adaptive_settings(spark: SparkSession) -> None:
     """Turn on adaptive query execution and skew-join splitting for this session."""
@@ -30,22 +35,37 @@ def apply_adaptive_settings(spark: SparkSession) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test run) is a fresh local
-    folder created and registered as the checkpoint directory.
+    A session on one machine (master ``local`` or ``local[n]``) that names none
+    gets a fresh local folder, registered as its checkpoint directory. On a
+    cluster such a folder would be another one on every executor, so there the
+    setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="matchday-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchday-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the scratch root for one job run."""
-    return f"{scratch_root(spark)}/matchday-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/matchday-{label}-{uuid.uuid4().hex[:12]}"
+    _WORKSPACES.append(path)
+    return path
+
+
+def release_workspaces(spark: SparkSession) -> int:
+    """Delete every workspace this process made; call it once their results are written elsewhere.
+
+    Returns the number of workspaces let go. DataFrames that still read them fail afterwards.
+    """
+    released = len(_WORKSPACES)
+    while _WORKSPACES:
+        fs.delete_own(spark, _WORKSPACES.pop())
+    return released
 
 
 def materialize(df, label: str):
