@@ -9,6 +9,7 @@ score, with the word it was made from.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -123,8 +124,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> D
 
     ``labels`` holds the ``doc_id`` and ``toxic`` (0 or 1) to learn from. The classifier is fitted
     on at most ``sample`` labelled texts, picked by a hash of their id, a quarter of them toxic
-    where there are enough; NULL labels are ignored. The driver only gets their subword bags, which
-    are bounded by the number of buckets. Whole texts are scored; a NULL or empty text gets the
+    where there are enough; NULL labels are ignored. One task trains on their subword bags, whose size
+    is bounded by the number of buckets. Whole texts are scored; a NULL or empty text gets the
     score of a text without evidence, repeated rows are scored each.
     """
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
@@ -139,11 +140,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> D
             [batch.column("toxic").cast(pa.int32()), *(pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1))],
             ["toxic", "buckets", "weights"])
 
-    rows = map_batches(texts, bags, "toxic int, buckets binary, weights binary").toPandas()
-    fitted = fit_subword_classifier(
-        [(np.frombuffer(b, np.int32), np.frombuffer(w, np.float32)) for b, w in zip(rows["buckets"], rows["weights"])],
-        rows["toxic"].to_numpy(float))
-    model = docs.sparkSession.sparkContext.broadcast(fitted)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), pa.schema([("toxic", pa.int32()), ("buckets", pa.binary()), ("weights", pa.binary())]))
+        found = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32)) for b, w in zip(rows["buckets"], rows["weights"])]
+        fitted = fit_subword_classifier(found, rows["toxic"].to_numpy().astype(float))
+        yield pa.RecordBatch.from_arrays([pa.array([fitted.evidence.astype(np.float32).tobytes()]), pa.array([fitted.base])], ["evidence", "base"])
+
+    sampled = map_batches(texts, bags, "toxic int, buckets binary, weights binary").repartition(1)
+    fitted = sampled.mapInArrow(train, "evidence binary, base double").first()
+    model = docs.sparkSession.sparkContext.broadcast(SubwordClassifier(np.frombuffer(fitted["evidence"], np.float32), fitted["base"]))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = [model.value.score(x) for x in as_texts(batch.column("text"))]
