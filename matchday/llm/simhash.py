@@ -124,9 +124,10 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame
     spread = spread.withColumn("common", F.col("value").bitwiseAND(mask)).repartition("mask", "common")
 
     def search(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        found = [b for b in batches if b.num_rows]
+        if not found:
             return
+        table = pa.Table.from_batches(found)
         value, choice, common = (table.column(c).to_numpy() for c in ("value", "mask", "common"))
         order = np.lexsort((gray_rank(value.view(np.uint64)), common, choice))
         value, choice, common = value[order], choice[order], common[order]

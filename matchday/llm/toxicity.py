@@ -148,7 +148,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> D
 
     sampled = map_batches(texts, bags, "toxic int, buckets binary, weights binary").repartition(1)
     fitted = sampled.mapInArrow(train, "evidence binary, base double").first()
-    model = docs.sparkSession.sparkContext.broadcast(SubwordClassifier(np.frombuffer(fitted["evidence"], np.float32), fitted["base"]))
+    # Spark may drop the task when there is no labelled text at all.
+    evidence, base = (np.frombuffer(fitted["evidence"], np.float32), fitted["base"]) if fitted else (np.zeros(BUCKETS, np.float32), 0.0)
+    model = docs.sparkSession.sparkContext.broadcast(SubwordClassifier(evidence, base))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = [model.value.score(x) for x in as_texts(batch.column("text"))]
