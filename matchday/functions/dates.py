@@ -33,6 +33,6 @@ def date_key(d: str | Column) -> Column:
 
 
 def season_label(d: str | Column) -> Column:
-    """Football season of a date, 'Y/Y+1': June to December start season Y, January to May belong to Y-1."""
+    """Football season of a date, 'Y/Y+1': June to December start season Y, January to May belong to Y-1; NULL stays NULL."""
     y = F.year(F.add_months(_c(d), -5))
-    return F.concat_ws("/", y.cast("string"), (y + 1).cast("string"))
+    return F.concat(y.cast("string"), F.lit("/"), (y + 1).cast("string"))

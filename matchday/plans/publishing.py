@@ -36,7 +36,8 @@ def publish_model(df: DataFrame, root: str, name: str) -> str:
 def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a published model with its contracted columns first, in order and with their types.
 
-    Partition columns come back from folder names, so their declared type is restored.
+    Partition columns come back from folder names, so their declared type is restored. Columns that
+    joined the contract after the table was written are NULL.
     """
     contract = MODEL_CONTRACTS[name]
     try:
@@ -46,9 +47,9 @@ def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
             raise
         # A partitioned version of an empty table holds no data files to take a schema from.
         return spark.createDataFrame([], struct(contract))
-    names = [c for c, _ in contract]
     typed = {c: t for c, t in contract}
-    cols = [F.col(c).cast(typed[c]).alias(c) if c in PARTITIONING.get(name, []) else F.col(c) for c in names]
+    cols = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) if c in PARTITIONING.get(name, []) or c not in df.columns
+            else F.col(c) for c, t in contract]
     return df.select(*cols, *[c for c in df.columns if c not in typed])
 
 

@@ -2,17 +2,25 @@
 
 from collections import Counter
 from decimal import Decimal
+from functools import lru_cache
+
+from plain_models import plain_tables
 
 RAW = ["raw_players", "raw_clubs", "raw_competitions", "raw_games", "raw_appearances", "raw_transfers",
        "raw_player_valuations"]
 
 
+_plain_tables = lru_cache(maxsize=3)(plain_tables)
+
+
 def duck(base_dir: str):
     import duckdb
 
     con = duckdb.connect()
     for t in RAW:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    for name, table in _plain_tables(base_dir).items():
+        con.register(name, table)
     return con
 
 
