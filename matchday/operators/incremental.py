@@ -26,14 +26,18 @@ def rows_after(source: DataFrame, ts_col: str, mark: dt.datetime | None) -> Data
     return source.where(F.col(ts_col) > ntz_literal(mark))
 
 
-def latest_per_key(batch: DataFrame, key: str, ts_col: str) -> DataFrame:
-    """One row per key: the one with the latest ``ts_col`` (any one of several sharing it).
-
-    Uses a ``max_by`` aggregation rather than a window, so a key repeated in a
-    large share of rows is reduced on the map side instead of in one task.
+def latest_per_key(batch: DataFrame, key: str, ts_col: str, ties: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key: the one with the latest ``ts_col``.
+
+    Of several rows sharing it, the largest values of the columns ``ties`` win,
+    then a hash of all values, so that every evaluation of the plan picks the
+    same row. Uses a ``max_by`` aggregation rather
+    than a window, so a key repeated in a large share of rows is reduced on the
+    map side instead of in one task.
     """
     cols = batch.columns
-    packed = batch.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(ts_col)).alias("__row"))
+    order = F.struct(ts_col, *ties, F.xxhash64(*sorted(cols)))
+    packed = batch.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
     return packed.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 

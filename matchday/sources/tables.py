@@ -34,8 +34,8 @@ def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str, bool
     for info in fs.list_dir(spark, table_path):
         m = _VERSION.match(info.name)
         if info.is_dir and m:
-            committed = fs.exists(spark, f"{info.path}/_SUCCESS")
-            out.append((int(m.group(1)), info.path, committed))
+            path = f"{table_path}/{info.name}"
+            out.append((int(m.group(1)), path, fs.exists(spark, f"{path}/_SUCCESS")))
     return sorted(out)
 
 
