@@ -1,10 +1,9 @@
-"""Existence joins and size-checked broadcasting.
+"""Existence joins.
 
 Join strategy is left to Spark: a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast (a size check done by the
 planner), anything larger is shuffled, and adaptive execution re-plans from
-the real stage sizes and splits skewed partitions. :func:`broadcast_if_small`
-adds an explicit row-count check for callers that want a hint.
+the real stage sizes and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -36,9 +35,3 @@ def keep_games_with_known_clubs(games: DataFrame, clubs: DataFrame) -> DataFrame
 def keep_known_player(df: DataFrame, players: DataFrame) -> DataFrame:
     """Rows whose ``player_id`` exists among ``players``."""
     return semi_join_key(df, F.col("player_id"), players, "player_id")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only after proving the side has at most ``max_rows`` rows; otherwise unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -64,21 +64,8 @@ def rejected_values(df: DataFrame, accepted: dict[str, Sequence[str]]) -> DataFr
     return bad.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row, ``failures``: child rows whose non-NULL key matches no parent value.
-
-    The child is first reduced to (key, rows) with a map-side combined
-    aggregation, so the anti join only shuffles distinct keys however skewed
-    the child is.
-    """
-    keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    parents = parent.select(F.col(parent_column).alias("__k")).where(F.col("__k").isNotNull())
-    missing = keys.join(parents, "__k", "left_anti")
-    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("failures"))
-
-
 def orphan_counts(children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, parent_column: str) -> DataFrame:
-    """``orphan_count`` for several children of one parent in one pass: label, failures.
+    """Per child, the rows whose non-NULL key matches no value of the parent: label, failures.
 
     Children's keys are tagged with their label and reduced to (label, key,
     rows) together, then anti-joined with the parent keys once, so checks

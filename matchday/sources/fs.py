@@ -31,11 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
 def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     """Entries of a folder, sorted by name; empty when the folder does not exist."""
     fs, p = _fs(spark, path)
