@@ -44,14 +44,28 @@ def cut_at_spaces(texts: pa.Array, keep_space: bool, odd: str, cut_odd: Callable
 
 
 class ChunkEncoder:
-    """Cuts texts with ``cut`` and encodes their distinct chunks with ``encode_all``, which gives the bytes of 32-bit ids."""
+    """Cuts texts with ``cut`` and encodes their distinct chunks with ``encode_all``, which gives the bytes of 32-bit ids.
 
-    def __init__(self, cut: Callable[[pa.Array], pa.ListArray], encode_all: Callable[[list[str]], list[bytes]]):
-        self.cut, self.encode_all = cut, encode_all
+    Texts that match the pattern ``uncut`` go to ``encode_whole`` instead.
+    """
+
+    def __init__(self, cut: Callable[[pa.Array], pa.ListArray], encode_all: Callable[[list[str]], list[bytes]],
+                 uncut: str = "", encode_whole: Callable[[str], list[int]] | None = None):
+        self.cut, self.encode_all, self.uncut, self.encode_whole = cut, encode_all, uncut, encode_whole
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; NULL reads as empty."""
-        chunks = self.cut(pc.fill_null(texts.cast(pa.string()), ""))
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        uncut = pc.match_substring_regex(texts, self.uncut) if self.uncut else None
+        if uncut is None or not pc.any(uncut).as_py():
+            return self._encode_chunks(texts)
+        whole = pa.array([self.encode_whole(x) for x in texts.filter(uncut).to_pylist()], pa.list_(pa.int32()))
+        chosen = uncut.to_numpy(zero_copy_only=False)
+        row = np.where(chosen, len(texts) - 1 + chosen.cumsum(), np.arange(len(texts)))
+        return pa.concat_arrays([self._encode_chunks(pc.if_else(uncut, "", texts)), whole]).take(pa.array(row))
+
+    def _encode_chunks(self, texts: pa.Array) -> pa.ListArray:
+        chunks = self.cut(texts)
         table = chunks.flatten().dictionary_encode()
         encoded = self.encode_all(table.dictionary.to_pylist())
         ids = np.frombuffer(b"".join(encoded), np.int32)
@@ -68,10 +82,12 @@ class ChunkEncoder:
 def word_encoder(path: str) -> ChunkEncoder:
     """Encoder for a byte-level BPE file of the tokenizers library; one per file and Python worker.
 
-    The ids equal those of ``encode(text, add_special_tokens=False)`` where strings of special tokens
-    are ordinary text. Only words that the worker has not seen lately go through the library's merges.
+    The ids equal those of ``encode(text, add_special_tokens=False)``. Only words that the worker has not
+    seen lately go through the library's merges. Texts that hold the string of an added token, such as
+    an end mark, are left to the library, which gives that token its own id.
     """
     tokenizer = Tokenizer.from_file(path)
+    added = "|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values())
     with open(path, encoding="utf-8") as file:
         steps = json.load(file)["pre_tokenizer"]
     patterns = [x["pattern"]["Regex"] for x in steps.get("pretokenizers", []) if x["type"] == "Split"]
@@ -101,10 +117,13 @@ def word_encoder(path: str) -> ChunkEncoder:
             chunks = normalized(chunks)
         return [ids_of(x) if x[1:].isalpha() and (x[0] == leading or x[0].isalpha()) else b"".join(map(ids_of, split(x))) for x in chunks]
 
+    def encode_whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     if patterns:
-        return ChunkEncoder(lambda texts: pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), encode_all)
+        return ChunkEncoder(lambda texts: pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), encode_all, added, encode_whole)
     runs = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+").findall
-    return ChunkEncoder(lambda texts: cut_at_spaces(texts, True, f"[{BLANKS}] | [{BLANKS}]", runs), encode_all)
+    return ChunkEncoder(lambda texts: cut_at_spaces(texts, True, f"[{BLANKS}] | [{BLANKS}]", runs), encode_all, added, encode_whole)
 
 
 @lru_cache(maxsize=2)

@@ -54,12 +54,17 @@ def test_chunk_encoding_equals_the_library(name):
         want, encoder = SentencePieceProcessor(model_file=path).encode(texts), piece_encoder(path)
     else:
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         want, encoder = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)], word_encoder(path)
     got = [ids for at in range(0, len(texts), 83) for ids in encoder.encode(pa.array(texts[at:at + 83])).to_pylist()]
     assert got == want
 
 
+def test_strings_of_added_tokens_get_their_own_ids():
+    encoder = word_encoder(os.path.join(FILES, "byte_bpe_50k.json"))
+    # The end mark inside a text is made up for this test.
+    assert encoder.encode(pa.array(["a b", "a <|endoftext|> b", None])).to_pylist() == [[64, 275], [64, 220, 50256, 275], []]
+
+
 def test_decoding_gives_the_text_back(docs):
     rows = encode_and_decode(docs, os.path.join(FILES, "piece_bpe_32k.model")).collect()
     model, texts = SentencePieceProcessor(model_file=os.path.join(FILES, "piece_bpe_32k.model")), texts_of(docs)
@@ -97,7 +102,6 @@ def test_components_of_a_long_chain(spark):
 
 def test_packing_is_gapless_and_close_to_the_bound(docs):
     tokenizer = Tokenizer.from_file(os.path.join(FILES, "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, os.path.join(FILES, "word_bpe_49k.json"), capacity=256).collect()
     used, whole = {}, {}
     for r in rows:
@@ -116,7 +120,6 @@ def test_packing_is_gapless_and_close_to_the_bound(docs):
 def test_records_keep_ids_and_order(spark, docs, tmp_path):
     path = os.path.join(FILES, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     index = write_records(docs, path, str(tmp_path / "records"))
     found = {r.doc_id: r for r in read_records(index.orderBy(F.rand(1)), str(tmp_path / "records")).collect()}
     sums = {r.doc_id: r for r in checksum_records(index, str(tmp_path / "records")).collect()}
