@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchday.llm.outliers import apply_quality_rules
 from matchday.llm.packing import pack_documents
@@ -18,28 +19,40 @@ from matchday.llm.toxicity import score_toxicity
 from matchday.session import materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; those without an id stay, as no verdict can name them.
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, as ids may be missing or repeated; written, so that the keys stay the same."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
-    The ids are written first, so that Spark knows their size and can leave the texts where they are.
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key is not among the rejected ones, without their key.
+
+    The keys are written first, so that Spark knows their size and can leave the texts where they are.
     """
-    return docs.join(materialize(rejected.select("doc_id").distinct(), "rejected-ids"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(materialize(rejected.select("row_key"), "rejected-rows"), "row_key", "left_anti").drop("row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that break a fixed limit or lie far outside their language and source."""
-    return _without(docs, apply_quality_rules(docs).where("not kept"))
+    rows = _with_row_key(docs)
+    verdicts = apply_quality_rules(rows.withColumn("doc_id", F.col("row_key")))
+    return _without(rows, verdicts.where("not kept").withColumnRenamed("doc_id", "row_key"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the classifier, trained on all labels, takes for toxic."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
-    return _without(docs, scores.where(scores["score"] >= TOXIC))
+    rows = _with_row_key(docs)
+    scores = score_toxicity(rows, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), key="row_key")
+    return _without(rows, scores.where(scores["score"] >= TOXIC))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id != component_id"))
+    """Keep one row of each group of near-duplicates: that with the smallest id, or any if none has an id."""
+    rows = _with_row_key(docs)
+    # Structs compare field by field and NULL comes first, so rows without an id come last.
+    ordered = F.struct(F.when(F.col("doc_id").isNull(), True).alias("unnamed"), "doc_id", "row_key")
+    found = near_duplicates(rows.select(ordered.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    return _without(rows, found.where("doc_id != component_id").select("doc_id.row_key"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,8 +119,8 @@ def fit_subword_classifier(bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     return SubwordClassifier(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) for every row of ``docs``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000, key: str = "doc_id") -> DataFrame:
+    """The column ``key`` and ``score`` (0 to 1, higher: label 1 likelier) for every row of ``docs``.
 
     ``labels`` holds the ``doc_id`` and ``toxic`` (0 or 1) to learn from. The classifier is fitted
     on at most ``sample`` labelled texts, picked by a hash of their id, a quarter of them toxic
@@ -154,6 +154,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> D
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = [model.value.score(x) for x in as_texts(batch.column("text"))]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([batch.column(key), pa.array(scores, pa.float64())], [key, "score"])
 
-    return map_batches(docs.select("doc_id", "text"), score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+    return map_batches(docs.select(key, "text"), score, f"{key} {dict(docs.dtypes)[key]}, score double")
