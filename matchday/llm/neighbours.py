@@ -3,12 +3,13 @@
 On a sample of the vectors the neighbour graph is cut into balanced parts, so that most neighbours share
 a part. A small classifier then learns to tell a vector's part and the parts of its neighbours. It sends
 every vector to its most probable part and every query to several, whose vectors are compared exactly.
-How many parts a query needs is measured on the sample against brute force.
+How many parts a query needs is measured on the sample against brute force; where these hold too few
+vectors, it goes on to the next most probable ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,6 +70,12 @@ class Router:
     def parts(self, vectors: np.ndarray, visits: int) -> np.ndarray:
         return np.argsort(-self.chances(vectors), axis=1, kind="stable")[:, :visits]
 
+    def parts_holding(self, vectors: np.ndarray, sizes: np.ndarray, count: int) -> list[np.ndarray]:
+        """The parts that each query visits: as many as usual, and more until their ``sizes`` add up to ``count``."""
+        order = self.parts(vectors, len(sizes))
+        enough = (sizes[order].cumsum(1) < count).sum(1) + 1
+        return [row[:n] for row, n in zip(order, np.maximum(enough, self.visits))]
+
 
 def fit_router(points: np.ndarray, parts: int, recall: float = 0.97, neighbours: int = 10, epochs: int = 25, seed: int = 3) -> Router:
     """Partition the points' neighbour graph, train the classifier, and choose the visits that reach ``recall``.
@@ -157,17 +164,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     router = vectors.sparkSession.sparkContext.broadcast(fit_router(_matrix(chosen["embedding"]), parts if size >= 100 * parts else 1))
     id_type = dict(vectors.dtypes)["vec_id"]
 
-    def routed(rows: DataFrame, visits: int) -> DataFrame:
+    def routed(rows: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            points = _matrix(batch.column("embedding").to_pandas())
+            chosen = choose(_matrix(batch.column("embedding").to_pandas())) if batch.num_rows else []
             return pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("embedding"), pa.array(router.value.parts(points, visits).astype(np.int32).tolist(), pa.list_(pa.int32()))],
+                [batch.column("vec_id"), batch.column("embedding"), pa.array([x.tolist() for x in chosen], pa.list_(pa.int32()))],
                 ["vec_id", "embedding", "parts"])
         return (map_batches(rows, work, f"vec_id {id_type}, embedding array<double>, parts array<int>", rows=4096)
                 .select("vec_id", "embedding", F.explode("parts").alias("part")))
 
-    base = materialize(routed(vectors, 1), "routed-vectors")
-    asked = materialize(routed(usable_vectors(queries), router.value.visits), "routed-queries")
+    base = materialize(routed(vectors, lambda points: router.value.parts(points, 1)), "routed-vectors")
+    # A query may have its own id in every part, so one id of each does not count.
+    sizes = np.zeros(router.value.output.shape[1], np.int64)
+    for row in base.groupBy("part").agg(F.countDistinct("vec_id").alias("ids")).collect():
+        sizes[row["part"]] = row["ids"] - 1
+    asked = materialize(routed(usable_vectors(queries), lambda points: router.value.parts_holding(points, sizes, count)), "routed-queries")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("part").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))

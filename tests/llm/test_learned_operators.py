@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from matchday.llm.neighbours import nearest_neighbours
+from matchday.llm.neighbours import Router, nearest_neighbours
 from matchday.llm.outliers import apply_quality_rules
 from matchday.llm.quality_model import score_quality
 from matchday.llm.toxicity import score_toxicity
@@ -66,3 +66,19 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(want) & set(found[i]))
     assert set(found) == set(range(0, 2500, 100)) and hits >= 0.9 * 250
     assert found[0] == list(range(100, 110))
+
+
+def test_queries_in_nearly_empty_parts_find_enough(spark):
+    """Vectors made up to lie in one large heap of equal ones and in small, distant groups."""
+    rng = np.random.default_rng(5)
+    small = [rng.normal(size=8) * 50 + rng.normal(size=8) * 0.01 for _ in range(6)]
+    points = np.concatenate([np.ones((1900, 8)), *(x + rng.normal(size=(3, 8)) * 0.01 for x in small)])
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id >= 1900"), count=10).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(1900, 1918), 10)
+
+
+def test_queries_visit_parts_until_these_hold_enough():
+    router = Router(np.zeros(1), 1.0, np.ones((1, 1)), np.array([[0.0, 0, 0, 0], [4, 3, 2, 1]]))
+    visited = [x.tolist() for x in router.parts_holding(np.ones((1, 1)), np.array([3, 0, 7, 90]), 10)]
+    assert visited == [[0, 1, 2]]
