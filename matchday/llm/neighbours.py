@@ -80,14 +80,16 @@ class Router:
 def fit_router(points: np.ndarray, parts: int, recall: float = 0.97, neighbours: int = 10, epochs: int = 25, seed: int = 3) -> Router:
     """Partition the points' neighbour graph, train the classifier, and choose the visits that reach ``recall``.
 
+    There are at most ``parts`` parts, of a hundred points or more where that leaves at least two.
     The last fifth of the points is kept out of training and serves as queries for that choice.
     """
+    parts = min(parts, max(2, len(points) // 100))
     rng = np.random.default_rng(seed)
     centre = points.mean(0) if len(points) else np.zeros(points.shape[1])
     scale = 1 / max(float((points - centre).std()) if len(points) else 1.0, 1e-30)
     width = 128
     router = Router(centre, scale, rng.normal(0, (2 / points.shape[1]) ** 0.5, (points.shape[1], width)), np.zeros((width + 1, parts)))
-    if parts == 1 or len(points) <= 2 * neighbours:
+    if parts == 1 or len(points) <= neighbours:
         router.visits = parts
         return router
     graph = _neighbour_graph(points, neighbours)
@@ -160,8 +162,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     """
     vectors = materialize(usable_vectors(vectors), "vectors")
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
-    size = len(chosen)
-    router = vectors.sparkSession.sparkContext.broadcast(fit_router(_matrix(chosen["embedding"]), parts if size >= 100 * parts else 1))
+    router = vectors.sparkSession.sparkContext.broadcast(fit_router(_matrix(chosen["embedding"]), parts))
     id_type = dict(vectors.dtypes)["vec_id"]
 
     def routed(rows: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from matchday.llm.neighbours import Router, nearest_neighbours
+from matchday.llm import neighbours
+from matchday.llm.neighbours import Router, fit_router, nearest_neighbours
 from matchday.llm.outliers import apply_quality_rules
 from matchday.llm.quality_model import score_quality
 from matchday.llm.toxicity import score_toxicity
@@ -82,3 +83,18 @@ def test_queries_visit_parts_until_these_hold_enough():
     router = Router(np.zeros(1), 1.0, np.ones((1, 1)), np.array([[0.0, 0, 0, 0], [4, 3, 2, 1]]))
     visited = [x.tolist() for x in router.parts_holding(np.ones((1, 1)), np.array([3, 0, 7, 90]), 10)]
     assert visited == [[0, 1, 2]]
+
+
+def test_few_vectors_are_partitioned_too(spark, monkeypatch):
+    routers = []
+    monkeypatch.setattr(neighbours, "fit_router", lambda *args: routers.append(fit_router(*args)) or routers[0])
+    points = np.random.default_rng(6).normal(size=(500, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    assert nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), count=10).count() == 50
+    assert len(set(routers[0].parts(points, 1)[:, 0])) > 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 10, 11, 12, 25])
+def test_a_router_for_very_few_points(size):
+    points = np.random.default_rng(7).normal(size=(size, 4))
+    assert 1 <= fit_router(points, 16).visits <= 2
