@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.llm.mixture import pack_mixture
+from matchday.llm.negatives import mine_hard_negatives
 from matchday.llm.neighbours import nearest_neighbours
 from matchday.llm.outliers import apply_quality_rules
 from matchday.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from matchday.llm.records import checksum_records, write_records
 from matchday.llm.sharding import balanced_shards
 from matchday.llm.simhash import near_duplicates
 from matchday.llm.toxicity import score_toxicity
+from matchday.llm.whitening import by_component, whiten
 from matchday.session import new_workspace
 
 GOOD_QUALITY = 0.7
@@ -94,3 +97,19 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes, equal texts together."""
     placed = balanced_shards(_table(spark, base_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding, fitted to the distinct ones."""
+    return by_component(whiten(_table(spark, base_dir, "embeddings"), components=16, cells=64, shift=1_000_000))
+
+
+def mixed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens, each with the sources' shares of the whole."""
+    pieces = pack_mixture(_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of the labelled vectors whose id is divisible by 100."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10)
