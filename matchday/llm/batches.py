@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 256
 
@@ -32,3 +33,13 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 def as_texts(column: pa.Array) -> list[str]:
     """The texts of a string column; NULL reads as empty."""
     return [x or "" for x in column.to_pylist()]
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows picked by a hash of ``key``, and never over a tenth more; all of them where there are fewer.
+
+    Every partition drops its other rows by itself, so that nothing is sorted or gathered. ``df`` is read twice.
+    """
+    share = rows / max(1, df.count())
+    picked = F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(min(1.0, share) * (1 << 40))
+    return df.where(picked).limit(rows * 11 // 10)

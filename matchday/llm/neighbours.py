@@ -9,6 +9,7 @@ vectors, it goes on to the next most probable ones.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.batches import map_batches
+from matchday.llm.batches import hashed_sample, map_batches
+from matchday.llm.vectors import matrix
 from matchday.session import materialize
 
 
@@ -34,7 +36,7 @@ def _neighbour_graph(points: np.ndarray, neighbours: int) -> np.ndarray:
     for at in range(0, len(points), 1000):
         apart = squares - 2 * points[at:at + 1000] @ points.T
         apart[np.arange(len(apart)), at + np.arange(len(apart))] = np.inf
-        found.append(np.argpartition(apart, neighbours - 1, axis=1)[:, :neighbours])
+        found.append(np.argpartition(apart, neighbours - 1, axis=1)[:, :neighbours].copy())
     return np.concatenate(found)
 
 
@@ -119,6 +121,16 @@ def fit_router(points: np.ndarray, parts: int, recall: float = 0.97, neighbours:
     return router
 
 
+def learn_router(vectors: DataFrame, parts: int, sample: int) -> Router:
+    """Fit a router in one task to about ``sample`` of the ``vectors``, picked by a hash of their id."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), pa.schema([("embedding", pa.list_(pa.float64()))]))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_router(matrix(rows["embedding"]), parts))])], ["router"])
+
+    chosen = hashed_sample(vectors, "vec_id", sample).select("embedding").repartition(1)
+    return pickle.loads(chosen.mapInArrow(fit, "router binary").first()["router"])
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, without NULL, zero and non-finite vectors and those of an odd length."""
     wide = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -156,14 +168,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
 
     Both tables have ``vec_id`` and ``embedding`` of one usual length; a query never finds the rows with its own id. Ties go to
     the smaller ``vec_id``. Vectors that are NULL, zero, not finite or of another length than most take no
-    part. The partitions are learned from at most ``sample`` vectors, picked by a hash of their id; every
+    part. The partitions are learned from about ``sample`` vectors, picked by a hash of their id; every
     vector is indexed. Vectors and queries of a part meet in blocks of about ``block_rows`` rows, so a part
     of any size, also one of equal vectors, is spread over many tasks.
     """
     vectors = materialize(usable_vectors(vectors), "vectors")
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
-    router = vectors.sparkSession.sparkContext.broadcast(fit_router(_matrix(chosen["embedding"]), parts))
     id_type = dict(vectors.dtypes)["vec_id"]
+    if vectors.isEmpty():
+        return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, vec_id {id_type}, score double")
+    router = vectors.sparkSession.sparkContext.broadcast(learn_router(vectors, parts, sample))
 
     def routed(rows: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -17,8 +17,8 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from matchday.llm.batches import hashed_sample
 from matchday.llm.statistics import with_statistics
 from matchday.session import materialize
 
@@ -147,13 +147,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) for every row of ``docs``.
 
     ``labels`` holds the ``doc_id`` and ``quality`` (0 or 1) to learn from. The model is fitted on
-    at most ``sample`` of these rows, picked by a hash of their id; NULL labels are ignored. Only
+    about ``sample`` of these rows, picked by a hash of their id; NULL labels are ignored. Only
     statistics of the texts are inputs. A NULL text scores as an empty one, repeated rows are
     scored each, and without labels every text scores 0.5.
     """
     stats = materialize(with_statistics(docs), "text-statistics")
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rows = stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
+    rows = hashed_sample(stats.join(known, "doc_id"), "doc_id", sample).toPandas().sort_values("doc_id", ignore_index=True)
     model = fit_additive_model(quality_inputs(rows), rows["quality"].to_numpy(float))
 
     def score(frames):

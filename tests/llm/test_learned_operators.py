@@ -5,8 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from matchday.llm import neighbours
-from matchday.llm.neighbours import Router, fit_router, nearest_neighbours
+from matchday.llm.neighbours import Router, fit_router, learn_router, nearest_neighbours
 from matchday.llm.outliers import apply_quality_rules
 from matchday.llm.quality_model import score_quality
 from matchday.llm.toxicity import score_toxicity
@@ -85,13 +84,12 @@ def test_queries_visit_parts_until_these_hold_enough():
     assert visited == [[0, 1, 2]]
 
 
-def test_few_vectors_are_partitioned_too(spark, monkeypatch):
-    routers = []
-    monkeypatch.setattr(neighbours, "fit_router", lambda *args: routers.append(fit_router(*args)) or routers[0])
+def test_few_vectors_are_partitioned_too(spark):
     points = np.random.default_rng(6).normal(size=(500, 8))
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
     assert nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), count=10).count() == 50
-    assert len(set(routers[0].parts(points, 1)[:, 0])) > 1
+    assert len(set(learn_router(vectors, 16, 8_000).parts(points, 1)[:, 0])) > 1
+    assert nearest_neighbours(vectors.limit(0), vectors, count=10).count() == 0
 
 
 @pytest.mark.parametrize("size", [0, 1, 10, 11, 12, 25])
