@@ -41,25 +41,7 @@ def latest_per_key(batch: DataFrame, key: str, ts_col: str, ties: tuple[str, ...
     return packed.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-# Batches with at most this many keys have their keys broadcast into the merge,
-# so the (much larger) target is filtered where it lies instead of being shuffled.
-MAX_BROADCAST_KEYS = 500_000
-
-
-def batch_keys(batch: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The batch's keys, broadcast only after counting proves at most ``max_broadcast`` of them.
-
-    The count runs on the batch, which callers persist; beyond the bound the
-    keys are left to a shuffled join.
-    """
-    keys = batch.select(key)
-    if keys.limit(max_broadcast + 1).count() <= max_broadcast:
-        return F.broadcast(keys)
-    return keys
-
-
-def upsert(target: DataFrame, batch: DataFrame, key: str, ts_col: str | None = None,
-           keys: DataFrame | None = None) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str, ts_col: str | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key``; nothing is deleted.
 
     Target rows whose key is absent from the batch stay unchanged (repeats
@@ -67,11 +49,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, ts_col: str | None = N
     on old rows; columns only in the target are never dropped, and matched
     keys keep their target values for them. With ``ts_col``, a target row
     newer than the batch row for its key wins, which makes replaying an old
-    batch harmless. ``batch`` must hold one row per key; ``keys`` may pass its
-    key column as prepared by :func:`batch_keys`.
+    batch harmless. ``batch`` must hold one row per key. Where it is persisted, Spark knows its size and
+    broadcasts the keys of a small one, so that the target is filtered where it lies.
     """
     extra = [c for c in target.columns if c not in batch.columns]
-    keys = batch.select(key) if keys is None else keys
+    keys = batch.select(key)
     if ts_col is None:
         kept = target.join(keys, key, "left_anti")
         incoming = batch

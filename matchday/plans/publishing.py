@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from matchday.operators.contract import enforce_contract
 from matchday.schemas import DESCRIPTIONS, MODEL_CONTRACTS, struct
 from matchday.session import new_workspace
 from matchday.sources import fs
-from matchday.sources.tables import current_version, publish, read_table
+from matchday.sources.tables import JointRelease, current_version, publish, read_table, read_version
 
 
 # On-disk partitioning of published models. The enriched appearances are
@@ -22,28 +24,35 @@ PARTITIONING = {"int_player_appearances": ["season"]}
 ADDITIVE_MODELS = {"int_player_appearances"}
 
 
-def publish_model(df: DataFrame, root: str, name: str) -> str:
-    """Enforce the model's column contract, attach its descriptions and publish it atomically."""
+def publish_model(df: DataFrame, root: str, name: str, replace: Sequence[int | None] | None = None,
+                  release: JointRelease | None = None) -> str:
+    """Enforce the model's column contract, attach its descriptions and publish it atomically.
+
+    ``replace`` and ``release`` are those of :func:`matchday.sources.tables.publish`.
+    """
     contract = MODEL_CONTRACTS[name]
     names = {c for c, _ in contract}
     extra = [c for c in df.columns if c not in names] if name in ADDITIVE_MODELS else []
     checked = enforce_contract(name, df.drop(*extra), contract)
     if extra:
         checked = df.select(*checked.columns, *extra)
-    return publish(checked, root, name, DESCRIPTIONS.get(name), partition_by=PARTITIONING.get(name))
+    return publish(checked, root, name, DESCRIPTIONS.get(name), partition_by=PARTITIONING.get(name),
+                   replace=replace, release=release)
 
 
-def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_model(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
     """Read a published model with its contracted columns first, in order and with their types.
 
+    The newest version is read, or the one at ``path``.
+
     Partition columns come back from folder names, so their declared type is restored. Columns that
     joined the contract after the table was written are NULL.
     """
     contract = MODEL_CONTRACTS[name]
     try:
-        df = read_table(spark, root, name)
+        df = read_version(spark, path) if path else read_table(spark, root, name)
     except AnalysisException:
-        if _has_data(spark, root, name):
+        if _has_data(spark, path or current_version(spark, root, name)):
             raise
         # A partitioned version of an empty table holds no data files to take a schema from.
         return spark.createDataFrame([], struct(contract))
@@ -53,8 +62,7 @@ def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c not in typed])
 
 
-def _has_data(spark: SparkSession, root: str, name: str) -> bool:
-    path = current_version(spark, root, name)
+def _has_data(spark: SparkSession, path: str | None) -> bool:
     return path is not None and any(not f.name.startswith(("_", ".")) for f in fs.list_dir(spark, path))
 
 

@@ -1,25 +1,35 @@
 """Atomic, versioned table publishing on plain Parquet.
 
 No table format with transactions (Delta, Iceberg, Hudi) is assumed. Each
-publish writes a complete new version folder ``<root>/<name>/v<seq>``; Spark's
+publish writes a new version folder ``<root>/<name>/version=<number>``; Spark's
 output committer writes ``_SUCCESS`` only after every task has committed, so a
 version becomes visible to readers in one step, and a stopped or failed write
 stays invisible. Readers always take the newest committed version, so a table
 can be replaced while it is being read (which a plain Parquet overwrite
 forbids) and a rerun never sees half-written data.
+
+Two things go beyond whole single tables. A version of a partitioned table may
+replace some partitions only: it lists the folders of earlier versions that stay
+part of it. And versions of several tables can be held back until one marker
+file makes all of them current at once (:class:`JointRelease`).
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.sources import fs
 
-_VERSION = re.compile(r"^v(\d{10})$")
+_VERSION = re.compile(r"^version=(\d{10})(?:-(\w+))?$")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Version folders written by this process; only these are ever removed.
 _WRITTEN_HERE: set[str] = set()
@@ -29,19 +39,51 @@ class TableNotFound(LookupError):
     pass
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str, bool]]:
+class JointRelease:
+    """Versions of several tables under one root that become current together.
+
+    Versions published with ``release=`` stay invisible to readers until
+    :meth:`switch` creates one marker file. A job that fails before leaves every
+    table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.name = spark, root, uuid.uuid4().hex[:12]
+
+    def switch(self) -> None:
+        fs.write_text(self.spark, _marker(self.root, self.name), "")
+
+
+def _marker(root: str, release: str) -> str:
+    return f"{root}/_releases/{release}"
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    path: str
+    current: bool
+
+
+def version_folder(root: str, name: str, number: int, release: str | None = None) -> str:
+    return f"{root}/{name}/version={number:010d}{f'-{release}' if release else ''}"
+
+
+def _versions(spark: SparkSession, root: str, name: str) -> list[_Version]:
+    """All versions in order, and whether readers may see them."""
     out = []
-    for info in fs.list_dir(spark, table_path):
+    for info in fs.list_dir(spark, f"{root}/{name}"):
         m = _VERSION.match(info.name)
         if info.is_dir and m:
-            path = f"{table_path}/{info.name}"
-            out.append((int(m.group(1)), path, fs.exists(spark, f"{path}/_SUCCESS")))
-    return sorted(out)
+            path = f"{root}/{name}/{info.name}"
+            done = fs.exists(spark, f"{path}/_SUCCESS") and (not m.group(2) or fs.exists(spark, _marker(root, m.group(2))))
+            out.append(_Version(int(m.group(1)), path, done))
+    return sorted(out, key=lambda v: (v.number, v.path))
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of a table, or None."""
-    committed = [p for _, p, ok in _versions(spark, f"{root}/{name}") if ok]
+    committed = [v.path for v in _versions(spark, root, name) if v.current]
     return committed[-1] if committed else None
 
 
@@ -49,12 +91,37 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return current_version(spark, root, name) is not None
 
 
+def _inherited(spark: SparkSession, path: str) -> dict | None:
+    """Schema and folders of a version that keeps partitions of earlier ones, or None."""
+    listed = f"{path}/_inherited"
+    return json.loads(fs.read_text(spark, listed)) if fs.exists(spark, listed) else None
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """The partition folders that make up a version, as ``version=.../column=value``."""
+    own = [f"{path.rsplit('/', 1)[1]}/{f.name}" for f in fs.list_dir(spark, path) if f.is_dir and "=" in f.name]
+    return own + (_inherited(spark, path) or {"folders": []})["folders"]
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one version by its path, as :func:`publish` returns it."""
+    inherited = _inherited(spark, path)
+    if inherited is None:
+        return spark.read.parquet(path)
+    table = path.rsplit("/", 1)[0]
+    schema = T.StructType.fromJson(inherited["schema"])
+    folders = [f"{table}/{f}" for f in partition_folders(spark, path)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the newest committed version of a published table."""
     path = current_version(spark, root, name)
     if path is None:
         raise TableNotFound(f"no committed version of {name} under {root}")
-    return spark.read.parquet(path)
+    return read_version(spark, path)
 
 
 def with_descriptions(df: DataFrame, descriptions: Mapping[str, str] | None) -> DataFrame:
@@ -77,27 +144,45 @@ def publish(
     descriptions: Mapping[str, str] | None = None,
     partition_by: list[str] | None = None,
     keep_versions: int = 2,
+    replace: Sequence[int | None] | None = None,
+    release: JointRelease | None = None,
 ) -> str:
     """Write ``df`` as a new version of table ``name`` and make it current atomically.
 
     Returns the version path. Readers switch to the new version only once it
-    is fully committed. Superseded versions are removed only if this process
-    wrote them, keeping the newest ``keep_versions``; folders left by other
-    runs are never touched.
+    is fully committed and, with ``release``, once that is switched on.
+
+    With ``replace``, ``df`` holds only the partitions with these values of the
+    (single, whole-number) partition column. All others stay as stored: the new
+    version refers to their folders. Columns new in ``df`` are NULL there.
+
+    Superseded versions are removed only if this process wrote them and no
+    newer one refers to them, keeping the newest ``keep_versions``; folders left
+    by other runs are never touched.
     """
     spark = df.sparkSession
-    table_path = f"{root}/{name}"
-    existing = _versions(spark, table_path)
-    seq = (existing[-1][0] + 1) if existing else 1
-    target = f"{table_path}/v{seq:010d}"
-    writer = with_descriptions(df, descriptions).write.mode("errorifexists")
+    existing = _versions(spark, root, name)
+    target = version_folder(root, name, existing[-1].number + 1 if existing else 1, release.name if release else None)
+    committed = [v.path for v in existing if v.current]
+    described = with_descriptions(df, descriptions)
+    if replace is not None and committed:
+        replaced = {f"{partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in replace}
+        kept = [f for f in partition_folders(spark, committed[-1]) if f.rsplit("/", 1)[1] not in replaced]
+        fs.write_text(spark, f"{target}/_inherited", json.dumps({"schema": described.schema.jsonValue(), "folders": kept}))
+    writer = described.write.mode("append" if replace is not None else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     _WRITTEN_HERE.add(target)
-    committed = [p for _, p, ok in existing if ok] + [target]
-    for p in committed[: max(0, len(committed) - keep_versions)]:
-        if p in _WRITTEN_HERE:
-            fs.delete_own(spark, p)
-            _WRITTEN_HERE.discard(p)
+    if release is None:
+        _remove_superseded(spark, f"{root}/{name}", [*committed, target], keep_versions)
     return target
+
+
+def _remove_superseded(spark: SparkSession, table: str, committed: list[str], keep_versions: int) -> None:
+    newest = committed[-keep_versions:]
+    in_use = {f"{table}/{f.split('/', 1)[0]}" for path in newest for f in (_inherited(spark, path) or {"folders": []})["folders"]}
+    for path in committed[:-keep_versions]:
+        if path in _WRITTEN_HERE and path not in in_use:
+            fs.delete_own(spark, path)
+            _WRITTEN_HERE.discard(path)
