@@ -172,6 +172,21 @@ MODEL_CONTRACTS: dict[str, Columns] = {
     ),
 }
 
+# Landed files whose texts people typed in, so that a quoted value may hold a line break. Spark reads such a
+# file in one task; it splits all others, the large ones among them.
+FILES_WITH_LINE_BREAKS = frozenset({"players.csv", "clubs.csv", "competitions.csv"})
+
+# What users see beside the name of each gold table.
+TABLE_DESCRIPTIONS: dict[str, str] = {
+    "dim_players": "Players: one row per scraped player row, with current age.",
+    "dim_clubs": "Clubs by id and name.",
+    "dim_competitions": "Competitions with their type and country.",
+    "dim_transfer_date": "Calendar of all days from 1990 to 2030 for transfers.",
+    "fct_player_performance_per_season_competition":
+        "Appearances, goals, cards, minutes and results of each player per current club, season and competition name.",
+    "fct_player_transfers": "One row per transfer with its fee and the player's market value.",
+}
+
 # Column descriptions written into the published tables' schemas.
 DESCRIPTIONS: dict[str, dict[str, str]] = {
     "int_players": {

@@ -49,9 +49,13 @@ class JointRelease:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.name = spark, root, uuid.uuid4().hex[:12]
+        self.published: dict[str, int] = {}
 
     def switch(self) -> None:
+        """Make all versions of this release current, and remove superseded ones as :func:`publish` does."""
         fs.write_text(self.spark, _marker(self.root, self.name), "")
+        for table, keep_versions in self.published.items():
+            _remove_superseded(self.spark, self.root, table, keep_versions)
 
 
 def _marker(root: str, release: str) -> str:
@@ -169,19 +173,23 @@ def publish(
         replaced = {f"{partition_by[0]}={_NULL_PARTITION if v is None else v}" for v in replace}
         kept = [f for f in partition_folders(spark, committed[-1]) if f.rsplit("/", 1)[1] not in replaced]
         fs.write_text(spark, f"{target}/_inherited", json.dumps({"schema": described.schema.jsonValue(), "folders": kept}))
-    writer = described.write.mode("append" if replace is not None else "errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Few files of a good size per partition; Spark splits large partitions over several tasks.
+        described = described.hint("rebalance", *partition_by)
+    writer = described.write.mode("append" if replace is not None else "errorifexists").partitionBy(*(partition_by or []))
     writer.parquet(target)
     _WRITTEN_HERE.add(target)
     if release is None:
-        _remove_superseded(spark, f"{root}/{name}", [*committed, target], keep_versions)
+        _remove_superseded(spark, root, name, keep_versions)
+    else:
+        release.published[name] = keep_versions
     return target
 
 
-def _remove_superseded(spark: SparkSession, table: str, committed: list[str], keep_versions: int) -> None:
+def _remove_superseded(spark: SparkSession, root: str, name: str, keep_versions: int) -> None:
+    committed = [v.path for v in _versions(spark, root, name) if v.current]
     newest = committed[-keep_versions:]
-    in_use = {f"{table}/{f.split('/', 1)[0]}" for path in newest for f in (_inherited(spark, path) or {"folders": []})["folders"]}
+    in_use = {f"{root}/{name}/{f.split('/', 1)[0]}" for path in newest for f in (_inherited(spark, path) or {"folders": []})["folders"]}
     for path in committed[:-keep_versions]:
         if path in _WRITTEN_HERE and path not in in_use:
             fs.delete_own(spark, path)
