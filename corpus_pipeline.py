@@ -19,40 +19,49 @@ from matchday.llm.toxicity import score_toxicity
 from matchday.session import materialize
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` of their own, as ids may be missing or repeated; written, so that the keys stay the same."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own, as ids may be missing or repeated, and its name, which no column has yet.
+
+    They are written, so that the keys stay the same.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among the rejected ones, without their key.
 
     The keys are written first, so that Spark knows their size and can leave the texts where they are.
     """
-    return rows.join(materialize(rejected.select("row_key"), "rejected-rows"), "row_key", "left_anti").drop("row_key")
+    return rows.join(materialize(rejected.select(key), "rejected-rows"), key, "left_anti").drop(key)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that break a fixed limit or lie far outside their language and source."""
-    rows = _with_row_key(docs)
-    verdicts = apply_quality_rules(rows.withColumn("doc_id", F.col("row_key")))
-    return _without(rows, verdicts.where("not kept").withColumnRenamed("doc_id", "row_key"))
+    """Drop texts that break a fixed limit, as NULL and empty ones do, or lie far outside their language and source."""
+    rows, key = _with_row_key(docs)
+    verdicts = apply_quality_rules(rows.withColumn("doc_id", F.col(key)))
+    return _without(rows, verdicts.where("not kept").select(F.col("doc_id").alias(key)), key)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the classifier, trained on all labels, takes for toxic."""
-    rows = _with_row_key(docs)
-    scores = score_toxicity(rows, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), key="row_key")
-    return _without(rows, scores.where(scores["score"] >= TOXIC))
+    """Drop texts that the classifier, trained on all labels, takes for toxic; NULL and empty ones stay, and all if there are no labels."""
+    rows, key = _with_row_key(docs)
+    scores = score_toxicity(rows, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"), key=key)
+    return _without(rows, scores.where(scores["score"] >= TOXIC), key)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: that with the smallest id, or any if none has an id."""
-    rows = _with_row_key(docs)
+    """Keep one row of each group of near-duplicates: that with the smallest id, or any if none has an id.
+
+    NULL and empty texts are one group.
+    """
+    rows, key = _with_row_key(docs)
     # Structs compare field by field and NULL comes first, so rows without an id come last.
-    ordered = F.struct(F.when(F.col("doc_id").isNull(), True).alias("unnamed"), "doc_id", "row_key")
+    ordered = F.struct(F.when(F.col("doc_id").isNull(), True).alias("unnamed"), "doc_id", key)
     found = near_duplicates(rows.select(ordered.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    return _without(rows, found.where("doc_id != component_id").select("doc_id.row_key"))
+    return _without(rows, found.where("doc_id != component_id").select(f"doc_id.{key}"), key)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
