@@ -7,8 +7,6 @@ the number of tokens that it will expand to. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +29,26 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
-def _visit(part: Column, text: Callable[[Column], Column], attachment: Callable[[Column, str], Column], other: Column) -> Column:
-    """Choose what to make of a part by its type."""
-    found = F.when(part["type"] == "text", text(part))
-    for kind in TOKENS_PER_UNIT:
-        found = found.when(part["type"] == kind, attachment(part, kind))
-    return found.otherwise(other)
+def _kind(part: Column) -> Column:
+    """The part's type if it is an attachment, otherwise NULL."""
+    return F.when(part["type"].isin(*TOKENS_PER_UNIT), part["type"])
+
+
+def _visit(parts: Column) -> Column:
+    """Flatten parts into text, with a placeholder for each attachment.
+
+    Texts are escaped only when an attachment or the end is reached, so that a control string cannot be put
+    together from neighbouring parts.
+    """
+    nothing = F.lit("")
+
+    def one(seen: Column, part: Column) -> Column:
+        kind = _kind(part)
+        said = F.when(part["type"] == "text", part["text"])
+        done = F.when(kind.isNull(), seen["done"]).otherwise(F.concat(seen["done"], escaped(seen["open"]), F.lit("<|"), kind, F.lit("|>")))
+        return F.struct(done.alias("done"), F.when(kind.isNull(), F.concat(seen["open"], F.coalesce(said, nothing))).otherwise(nothing).alias("open"))
+
+    return F.aggregate(parts, F.struct(nothing.alias("done"), nothing.alias("open")), one, lambda seen: F.concat(seen["done"], escaped(seen["open"])))
 
 
 def text_part(text: Column) -> Column:
@@ -56,12 +68,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     parts = F.col("parts") if "parts" in turns.columns else text_part(F.col("text"))
     parts = F.coalesce(parts.cast(PARTS), F.array().cast(PARTS))
     nothing = F.lit("")
-    content = F.array_join(F.transform(parts, lambda p: _visit(
-        p, lambda x: escaped(F.coalesce(x["text"], nothing)), lambda x, kind: F.lit(f"<|{kind}|>"), nothing)), "")
-    kept = F.filter(parts, lambda p: F.coalesce(p["type"].isin(*TOKENS_PER_UNIT), F.lit(False)))
-    attachments = F.transform(kept, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _visit(
-        p, lambda x: F.lit(0), lambda x, kind: F.greatest(F.coalesce(x["units"], F.lit(1)), F.lit(1)) * TOKENS_PER_UNIT[kind], F.lit(0)).alias("tokens")))
-    rows = turns.select("conv_id", F.struct("turn", escaped(F.coalesce("role", nothing)).alias("role"), content.alias("content"), attachments.alias("attachments")).alias("row"))
+    units = F.create_map(*(F.lit(x) for kind in TOKENS_PER_UNIT.items() for x in kind))
+    attachments = F.transform(F.filter(parts, lambda p: _kind(p).isNotNull()), lambda p: F.struct(
+        p["type"].alias("type"), p["ref"].alias("ref"), (F.greatest(F.coalesce(p["units"], F.lit(1)), F.lit(1)) * units[p["type"]]).alias("tokens")))
+    rows = turns.select("conv_id", F.struct("turn", escaped(F.coalesce("role", nothing)).alias("role"), _visit(parts).alias("content"), attachments.alias("attachments")).alias("row"))
     joined = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
 
     def segment(text: Column, loss: Column) -> Column:

@@ -82,9 +82,10 @@ def fit_subword_classifier(bags: list[tuple[np.ndarray, np.ndarray]], labels: np
                            rate: float = 3.0, batch: int = 64, seed: int = 7) -> SubwordClassifier:
     """Train vectors and softmax together by adaptive gradient steps on small batches, at least ``steps`` of them.
 
-    Without rows of both labels every text gets their smoothed share.
+    Without rows of both labels every text gets their smoothed share, which is one in three without any: what
+    nothing speaks against is not toxic.
     """
-    share = (labels.sum() + 1) / (len(labels) + 2)
+    share = (labels.sum() + 1) / (len(labels) + 3)
     prior = float(np.log(share / (1 - share)))
     if len(np.unique(labels)) < 2:
         return SubwordClassifier(np.zeros(BUCKETS, np.float32), prior)
@@ -149,8 +150,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000, key:
     sampled = map_batches(texts, bags, "toxic int, buckets binary, weights binary").repartition(1)
     fitted = sampled.mapInArrow(train, "evidence binary, base double").first()
     # Spark may drop the task when there is no labelled text at all.
-    evidence, base = (np.frombuffer(fitted["evidence"], np.float32), fitted["base"]) if fitted else (np.zeros(BUCKETS, np.float32), 0.0)
-    model = docs.sparkSession.sparkContext.broadcast(SubwordClassifier(evidence, base))
+    found = SubwordClassifier(np.frombuffer(fitted["evidence"], np.float32), fitted["base"]) if fitted else fit_subword_classifier([], np.zeros(0))
+    model = docs.sparkSession.sparkContext.broadcast(found)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = [model.value.score(x) for x in as_texts(batch.column("text"))]

@@ -41,3 +41,17 @@ def test_toxicity_judges_each_row(spark, tmp_path):
 def test_one_row_of_each_near_duplicate_group_stays(spark, ids, first):
     other = (7, prose(2))
     assert kept(spark, corpus_pipeline.near_duplicate_removal, [*((i, prose(1)) for i in ids), other]) == Counter([(first, prose(1)), other])
+
+
+def test_all_stages_on_unlabelled_and_empty_tables(spark, tmp_path):
+    """Without labels nothing counts as toxic; a column that is called like the stages' own key is kept."""
+    rows = [(i, prose(i % 70), "xx", "s", i) for i in range(90)] + [(200, None, None, None, 1), (201, "", "xx", "s", 2)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, row_key int")
+    for name, table in (("some", docs), ("none", docs.limit(0))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(str(tmp_path / name / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path / "some")).collect()
+    assert {r.doc_id for r in packed} == set(range(70)) and len(packed) == 70
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+    kept_keys = corpus_pipeline.toxicity(spark, docs, str(tmp_path / "some"))
+    assert {r.row_key for r in kept_keys.collect()} == {r[4] for r in rows}

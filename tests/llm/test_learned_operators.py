@@ -28,15 +28,15 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, quality int, toxic int").cache()
 
 
-@pytest.mark.parametrize("work, label", [(score_quality, "quality"), (score_toxicity, "toxic")])
-def test_scores_of_texts_without_labels(labelled, work, label):
+@pytest.mark.parametrize("work, label, unknown", [(score_quality, "quality", 1 / 2), (score_toxicity, "toxic", 1 / 3)])
+def test_scores_of_texts_without_labels(labelled, work, label, unknown):
     docs = labelled.select("doc_id", "text", "lang", "source")
     scores = {r.doc_id: r.score for r in work(docs, labelled.where("doc_id % 3 > 0").select("doc_id", label)).collect()}
     held = [r for r in labelled.where("doc_id % 3 = 0 and doc_id < 900").collect()]
     assert np.mean([(scores[r.doc_id] >= 0.5) == r[label] for r in held]) > 0.95
     assert len(scores) == 502 and all(0 <= x <= 1 for x in scores.values())
     unlabelled = work(docs, labelled.limit(0).select("doc_id", label)).collect()
-    assert {r.score for r in unlabelled} == {0.5}
+    assert [r.score for r in unlabelled] == pytest.approx([unknown] * 502)
     assert work(docs.limit(0), labelled.select("doc_id", label)).count() == 0
 
 
