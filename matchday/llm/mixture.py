@@ -4,7 +4,7 @@ Each source is a queue of its documents' tokens. Windows are filled by deficit r
 a source is owed its share of the room, takes it in pieces of a minimum length, and what it took too little
 or too much is carried into the next window. As shares follow from the totals alone, the queues are cut into
 runs of windows of known content; a run starts with what the ones before it left owing, and its tokens'
-places can be computed wherever its documents lie. No ids are shuffled.
+places can be computed wherever its documents lie.
 """
 
 from __future__ import annotations
@@ -204,7 +204,8 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     mixture = docs.sparkSession.sparkContext.broadcast(Mixture.of(sizes, weights, capacity))
     number = {name: i for i, name in enumerate(totals)}
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("source", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
+    # Written first, so that Spark knows how small they are and leaves the ids where they lie.
+    bases = materialize(parts.select("source", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")), "queue-starts")
     placed = queued.join(bases, ["source", "part"]).select("doc_id", "source", "ids", "doc_tokens", (F.col("base") + F.col("before")).alias("start"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,16 +1,18 @@
 """Packing of token pieces into as few sequences of a fixed capacity as possible.
 
 Only the histogram of piece lengths decides how sequences are filled, and it has no more entries than
-the capacity, whatever the size of the corpus. The driver solves the configuration program over it: a
-configuration is a multiset of lengths that fit into one sequence. Every length has a price; the best
-configurations under these prices come from an unbounded knapsack, solved by dynamic programming, and
-take their share of the pieces. Prices of lengths that lag behind are then raised multiplicatively. What
-whole multiples of full configurations do not cover goes where it fits best.
+the capacity, whatever the size of the corpus. The driver solves the configuration program over it: how
+many sequences to fill with which configuration, a multiset of lengths that fit together, so that all
+pieces are covered. Multiplicative weights solve its fractional form. Every length has a price, the dearest
+configuration comes from an unbounded knapsack solved by dynamic programming, and the more of a length is
+covered, the cheaper it gets. The same prices bound how few sequences there can be. The solution is rounded
+down, and what it leaves goes where it fits best; if best fit alone needs fewer sequences, that is taken.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -25,37 +27,104 @@ from matchday.llm.positions import with_running_sum
 from matchday.session import materialize
 
 
-def _priced(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Best value of any multiset of ``lengths`` for every capacity up to the given one."""
-    best = np.zeros(capacity + 1)
-    worth = prices[lengths]
-    for room in range(int(lengths[0]), capacity + 1):
-        fit = np.searchsorted(lengths, room, side="right")
-        best[room] = max(best[room - 1], (best[room - lengths[:fit]] + worth[:fit]).max())
-    return best
-
-
-def _best_configuration(best: np.ndarray, prices: np.ndarray, left: np.ndarray, capacity: int) -> Counter:
-    """Trace the knapsack back with what is left of each length; the dearest choice first, longer ones in a tie."""
-    chosen: Counter = Counter()
-    room = capacity
-    usable = left.copy()
-    while room:
-        lengths = np.flatnonzero(usable[:room + 1])
-        if not len(lengths):
+# The program tells apart at most this many classes of lengths; a class counts as long as its longest member.
+CLASSES = 16
+# Of a length, at most one part in this many is covered between two updates of the prices.
+STEPS = 400
+# How fast prices fall with the share covered. Much faster than that many steps, they would swing back and forth.
+RATE = 60.0
+
+
+def _dearest(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
+    """The most valuable configuration: its value, and how often it holds each of the ``lengths``."""
+    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    for i, (price, length) in enumerate(zip(prices.tolist(), lengths.tolist())):
+        for at in range(length, capacity + 1, length):
+            here = slice(at, min(at + length, capacity + 1))
+            with_it = best[at - length:here.stop - length] + price
+            better = with_it > best[here]
+            if not better.any():
+                continue
+            best[here] = np.where(better, with_it, best[here])
+            last[here] = np.where(better, i, last[here])
+    chosen, room = np.zeros(len(lengths), np.int64), capacity
+    while last[room] >= 0:
+        chosen[last[room]] += 1
+        room -= lengths[last[room]]
+    return float(best[capacity]), chosen
+
+
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[list[tuple[float, np.ndarray]], float]:
+    """Solve the program without whole numbers: how much to use of which configuration, and a lower bound for any solution.
+
+    Together the configurations cover ``counts`` pieces of each of the ``lengths``.
+    """
+    covered, fair, bound = np.zeros(len(lengths)), np.zeros(len(lengths)), 0.0
+    plan: dict[tuple[int, ...], float] = {}
+    while covered.min(initial=1.0) < 1:
+        prices = np.exp(-RATE * (covered - covered.min())) / counts
+        value, chosen = _dearest(prices, lengths, capacity)
+        held = chosen > 0
+        times = float((counts[held] / chosen[held]).min()) / STEPS
+        fair += times * prices / value
+        bound = max(bound, float(prices @ counts) / value)
+        plan[tuple(chosen.tolist())] = plan.get(tuple(chosen.tolist()), 0.0) + times
+        covered += times * chosen / counts
+    # No sequence is worth more than the dearest one, so whatever the prices, there are at least as many sequences as
+    # all pieces are worth of these. Average prices often show that best.
+    bound = max(bound, float(fair @ counts) / _dearest(fair, lengths, capacity)[0])
+    return [(times, np.array(chosen)) for chosen, times in plan.items()], bound
+
+
+def _classes(counts: np.ndarray) -> np.ndarray:
+    """The class of each length, numbered from 0: single lengths where these are few, otherwise neighbours with about equal tokens."""
+    lengths = np.flatnonzero(counts)
+    if len(lengths) <= CLASSES:
+        return np.searchsorted(lengths, np.arange(len(counts)))
+    tokens = (counts * np.arange(len(counts))).cumsum()
+    return np.unique(np.minimum((tokens - 1) * CLASSES // tokens[-1], CLASSES - 1), return_inverse=True)[1]
+
+
+def _rounded(plan: list[tuple[float, np.ndarray]], left: np.ndarray, kind: np.ndarray) -> list[tuple[int, Counter]]:
+    """Use each configuration a whole number of times, on the longest pieces left of each class; takes these off ``left``."""
+    out = []
+    for times, chosen in sorted(plan, key=lambda x: -x[0]):
+        whole = int(times + 1e-9)
+        while whole:
+            config: Counter = Counter()
+            for i in np.flatnonzero(chosen).tolist():
+                members = np.flatnonzero((kind == i) & (left > 0))[::-1]
+                needed = int(chosen[i])
+                for length in members.tolist():
+                    taken = min(needed, int(left[length]))
+                    config[length] += taken
+                    needed -= taken
+                    if not needed:
+                        break
+                if needed:
+                    break
+            else:
+                same = min(whole, *(int(left[n]) // k for n, k in config.items()))
+                for n, k in config.items():
+                    left[n] -= k * same
+                out.append((same, config))
+                whole -= same
+                continue
             break
-        value = best[room - lengths] + prices[lengths]
-        length = int(lengths[np.flatnonzero(value >= value.max() - 1e-12)[-1]])
-        chosen[length] += 1
-        usable[length] -= 1
-        room -= length
-    return chosen
+    return out
 
 
-def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[int, Counter]]:
-    """Put the pieces left, longest first, where the least room remains; sequences filled alike are handled together."""
+def _best_fit(left: np.ndarray, capacity: int, begun: Sequence[tuple[int, Counter]] = ()) -> list[tuple[int, Counter]]:
+    """Put the pieces left, longest first, where the least room remains, also in sequences already ``begun``.
+
+    Sequences filled alike are handled together.
+    """
     by_room: list[list[tuple[int, Counter]]] = [[] for _ in range(capacity + 1)]
     filled = np.zeros(capacity + 1, bool)
+    for times, chosen in begun:
+        room = capacity - sum(n * k for n, k in chosen.items())
+        by_room[room].append((times, chosen))
+        filled[room] = True
     for length in np.flatnonzero(left)[::-1].tolist():
         count = int(left[length])
         while count:
@@ -79,37 +148,22 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[int, Counter]]:
     return [x for same in by_room for x in same]
 
 
-def configurations(counts: np.ndarray, rounds: int = 20, rate: float = 0.5) -> list[tuple[int, Counter]]:
-    """How often to use which configuration; together they hold ``counts[n]`` pieces of each length ``n``.
-
-    The program only takes configurations without waste, and at most ``(rounds - 1) / rounds`` of the
-    pieces, so that the rest is a mixture that fits well.
-    """
+def configurations(counts: np.ndarray) -> list[tuple[int, Counter]]:
+    """How often to use which configuration; together they hold ``counts[n]`` pieces of each length ``n``."""
     capacity = len(counts) - 1
+    simple = _best_fit(counts, capacity)
+    kind = _classes(counts)
+    lengths = np.flatnonzero(counts)
+    if not len(lengths):
+        return simple
+    sizes = np.bincount(kind[lengths], counts[lengths])
+    longest = np.array([lengths[kind[lengths] == i].max() if n else 0 for i, n in enumerate(sizes)])
+    used = np.flatnonzero(sizes)
+    plan, _ = fractional_plan(longest[used], sizes[used], capacity)
     left = counts.copy()
-    plan = [(int(left[capacity]), Counter({capacity: 1}))] if left[capacity] else []
-    left[capacity] = 0
-    sizes = np.arange(capacity + 1)
-    share_size = int(left @ sizes) // rounds
-    prices = (sizes / capacity) ** 1.05
-    for _ in range(rounds - 1):
-        lengths = np.flatnonzero(left)
-        if not len(lengths):
-            break
-        best = _priced(prices, lengths, capacity)
-        packed = 0
-        while packed < share_size:
-            chosen = _best_configuration(best, prices, left, capacity)
-            if sum(n * k for n, k in chosen.items()) < capacity:
-                break
-            times = min(*(int(left[n]) // k for n, k in chosen.items()), (share_size - packed) // capacity + 1)
-            for n, k in chosen.items():
-                left[n] -= k * times
-            plan.append((times, chosen))
-            packed += capacity * times
-        behind = np.divide(left, counts, out=np.zeros(capacity + 1), where=counts > 0)
-        prices *= np.exp(rate * (behind - behind[counts > 0].mean()) / rounds)
-    return plan + _best_fit(left, capacity)
+    begun = _rounded(plan, left, np.searchsorted(used, kind))
+    solved = _best_fit(left, capacity, begun)
+    return min(solved, simple, key=lambda x: sum(times for times, _ in x))
 
 
 @dataclass
