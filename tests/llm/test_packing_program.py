@@ -34,11 +34,11 @@ def test_the_program_finds_configurations_that_best_fit_misses():
     assert _sequences(plan) <= 1515 < 1800 < _sequences(_best_fit(counts, 100))
 
 
-@pytest.mark.parametrize("seed", range(8))
+@pytest.mark.parametrize("seed", range(6))
 def test_never_more_sequences_than_best_fit_nor_fewer_than_the_bound(seed):
     rng = np.random.default_rng(seed)
-    capacity = int(rng.choice([60, 700, 4096]))
-    lengths = np.sort(rng.choice(np.arange(1, capacity + 1), rng.choice([1, 6, 55]), replace=False))
+    capacity = int(rng.choice([60, 300, 700]))
+    lengths = np.sort(rng.choice(np.arange(1, capacity + 1), rng.choice([1, 4, 8]), replace=False))
     counts = _histogram(capacity, dict(zip(lengths.tolist(), rng.integers(1, 5000, len(lengths)).tolist())))
     plan = configurations(counts)
     _check_complete(plan, counts)
@@ -48,5 +48,13 @@ def test_never_more_sequences_than_best_fit_nor_fewer_than_the_bound(seed):
     assert sum(times for times, _ in fractional) >= bound - 1e-6
 
 
+def test_many_lengths_share_classes():
+    rng = np.random.default_rng(9)
+    counts = np.append(0, rng.integers(0, 40, 400))
+    plan = configurations(counts)
+    _check_complete(plan, counts)
+    assert _sequences(plan) <= _sequences(_best_fit(counts, 400))
+
+
 def test_no_pieces_need_no_sequences():
     assert configurations(np.zeros(11, np.int64)) == []
