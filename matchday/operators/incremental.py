@@ -26,7 +26,7 @@ def rows_after(source: DataFrame, ts_col: str, mark: dt.datetime | None) -> Data
     return source.where(F.col(ts_col) > ntz_literal(mark))
 
 
-def latest_per_key(batch: DataFrame, key: str, ts_col: str, ties: tuple[str, ...] = ()) -> DataFrame:
+def latest_per_key(batch: DataFrame, key: str | list[str], ts_col: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the one with the latest ``ts_col``.
 
     Of several rows sharing it, the largest values of the columns ``ties`` win,
