@@ -26,12 +26,11 @@ def latest_appearances(appearances: DataFrame, *columns: str) -> DataFrame:
     """One row per player and appearance, from the rows of its latest load alone; each column is its largest value there.
 
     Corrections sent later replace what was loaded before, and repeated rows count once. Both steps combine
-    before they shuffle.
+    before they shuffle. The columns are numbers or dates, picked one by one: a struct of them would have every row sorted.
     """
     by_load = appearances.where("appearance_id is not null").groupBy("player_id", "appearance_id", "loaded_timestamp").agg(
         *(F.max(c).alias(c) for c in columns))
-    return by_load.groupBy("player_id", "appearance_id").agg(F.max_by(F.struct(*columns), "loaded_timestamp").alias("last")).select(
-        "player_id", "appearance_id", "last.*")
+    return by_load.groupBy("player_id", "appearance_id").agg(*(F.max_by(c, "loaded_timestamp").alias(c) for c in columns))
 
 
 def transfer_before_after(spark: SparkSession, base_dir: str) -> DataFrame:

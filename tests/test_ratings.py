@@ -7,6 +7,7 @@ import tempfile
 import numpy as np
 from example_tables import raw_table
 
+from matchday.operators import ridge
 from matchday.plans.ratings import player_impact_ratings
 from matchday.schemas import RAW_SCHEMAS
 
@@ -53,3 +54,15 @@ def test_ratings_solve_the_least_squares(spark):
 
 def test_no_games(spark):
     assert player_impact_ratings(spark, _write(spark, [], [])).isEmpty()
+
+
+def test_a_player_in_most_games_costs_no_more_steps(spark, monkeypatch):
+    rng = random.Random(3)
+    plays = [(g, p, rng.choice([-1.0, 1.0]) * rng.randint(1, 90) / 90) for g in range(20000) for p in {0, *(int(5000 * rng.random() ** 3) + 1 for _ in range(5))}]
+    shares = spark.createDataFrame(plays, "game int, player int, weight double")
+    outcomes = spark.createDataFrame([(g, float(rng.randint(-4, 4))) for g in range(20000)], "game int, outcome double")
+    steps = []
+    written = ridge.materialize
+    monkeypatch.setattr(ridge, "materialize", lambda df, label: steps.append(label) or written(df, label))
+    ridge.shared_effects(shares, outcomes, "game", "player", 100.0)
+    assert len(steps) <= 12
